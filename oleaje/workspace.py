@@ -53,3 +53,15 @@ def persist(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of a small intermediate reused by several later joins.
+
+    The data is written to the session's shared checkpoint folder, so it is
+    computed once and survives executor loss.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/oleaje/checkpoints")
+    return df.checkpoint(eager=True)
