@@ -16,10 +16,12 @@ from oleaje.functions.encoding import transcode_legacy as transcode_expr
 from oleaje.functions.urls import absolutize_url as absolutize_url_expr
 from oleaje.functions.urls import classify_url as classify_url_expr
 from oleaje.operators import archives, catalog, links, probes, ranking, reports, scoring, storage
-from oleaje.plans import sources, summary, waves
+from oleaje.plans import sources, stores, summary, waves
 from oleaje.plans.pages import wave_pages as wave_pages_op
 from oleaje.profile import SurveyProfile
+from oleaje.sources import dta
 from oleaje.tables import Tables
+from oleaje.workspace import fresh_dir
 
 PROFILE = SurveyProfile()
 
@@ -155,7 +157,11 @@ def transcode_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_types(spark: SparkSession, root: str) -> DataFrame:
-    return storage.compact_types(_t(spark, root).survey_records)
+    """Narrowing plan of the person table; the narrowed table is written as well."""
+    records = _t(spark, root).survey_records
+    plan = storage.compact_types(records)
+    storage.apply_compaction(records, plan.collect()).write.parquet(fresh_dir(spark, "compacted"))
+    return plan
 
 
 def to_export_types(spark: SparkSession, root: str) -> DataFrame:
@@ -170,3 +176,32 @@ def load_waves(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     every_wave = [r.wave for r in t.publication_pages.select("wave").distinct().orderBy("wave").collect()]
     return waves.load_waves(t, every_wave, profile=PROFILE).records
+
+
+def load_wave(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent wave whose source resolves, loaded as its person table."""
+    t = _t(spark, root)
+    manifest = sources.resolve_wave_sources(t, None, PROFILE).filter(F.col("state") == "ok")
+    latest = manifest.agg(F.max("wave").alias("w")).collect()[0].w
+    if latest is None:
+        raise waves.WaveLoadError(None, "page")
+    return waves.load_wave(t, latest, PROFILE).records
+
+
+def materialize_waves(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch of load requests, stored into a new store folder."""
+    return stores.materialize_batches(_t(spark, root), fresh_dir(spark, "wave-store"), PROFILE)
+
+
+def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue of every wave, built into a new catalogue folder."""
+    t = _t(spark, root)
+    return stores.refresh_catalog(t.survey_variables, t.value_labels, fresh_dir(spark, "catalog"))
+
+
+def write_dta(spark: SparkSession, root: str) -> DataFrame:
+    """Person rows in export types, written as Stata files and read back."""
+    exported = storage.to_export_types(waves.standardise_records(_t(spark, root).survey_records))
+    folder = fresh_dir(spark, "export")
+    dta.write_dta(exported, folder, mode="overwrite")
+    return dta.read_dta(spark, folder)
