@@ -223,3 +223,93 @@ def stack_schema(variables: DataFrame) -> DataFrame:
         .otherwise(widest)
     )
     return types.select("name_key", resolved.alias("type"), F.col("n_waves").cast("int").alias("n_waves"))
+
+
+# Reference SQL (DuckDB) of codebook for every variable of the highest wave.
+CODEBOOK_SQL = """
+WITH a AS (SELECT DISTINCT wave, variable, label_set FROM survey_variables
+           WHERE label_set IS NOT NULL AND wave = (SELECT max(wave) FROM survey_variables)),
+p AS (SELECT DISTINCT wave, label_set, code, label FROM value_labels)
+SELECT a.wave, a.variable, a.label_set, p.code, p.label
+FROM a JOIN p ON p.wave = a.wave AND p.label_set = a.label_set
+"""
+
+# Reference SQL (DuckDB) of describe_waves.
+DESCRIBE_WAVES_SQL = """
+WITH v AS (SELECT DISTINCT wave, ordinal, label, label_set FROM survey_variables),
+pv AS (SELECT wave, count(*) AS n_variables,
+              count(*) FILTER (WHERE label IS NOT NULL AND label <> '') AS n_labelled,
+              count(*) FILTER (WHERE label_set IS NOT NULL) AS n_with_set
+       FROM v GROUP BY wave),
+pl AS (SELECT wave, count(DISTINCT label_set) AS n_sets, count(DISTINCT (label_set, code)) AS n_codes
+       FROM value_labels GROUP BY wave)
+SELECT pv.wave, n_variables, n_labelled, n_with_set, coalesce(n_sets, 0) AS n_sets, coalesce(n_codes, 0) AS n_codes
+FROM pv LEFT JOIN pl ON pl.wave = pv.wave
+"""
+
+# Reference SQL (DuckDB) of validate_catalog.
+VALIDATE_CATALOG_SQL = """
+WITH v AS (SELECT wave, ordinal, variable, label_set FROM survey_variables),
+slots AS (SELECT wave, ordinal, max(variable) AS variable, count(*) AS n FROM v GROUP BY wave, ordinal),
+att AS (SELECT wave, label_set, count(*) AS n FROM v WHERE label_set IS NOT NULL GROUP BY wave, label_set),
+def AS (SELECT wave, label_set, count(*) AS n FROM value_labels GROUP BY wave, label_set)
+SELECT wave, 'repeated_row' AS kind, variable AS subject, sum(n) AS n FROM slots WHERE n > 1 GROUP BY wave, variable
+UNION ALL
+SELECT wave, 'repeated_name', variable, count(*) FROM v GROUP BY wave, variable HAVING count(DISTINCT ordinal) > 1
+UNION ALL
+SELECT wave, 'case_clash', lower(variable), count(*) FROM v GROUP BY wave, lower(variable)
+HAVING count(DISTINCT variable) > 1
+UNION ALL
+SELECT a.wave, 'missing_set', a.label_set, a.n FROM att a
+WHERE NOT EXISTS (SELECT 1 FROM def d WHERE d.wave = a.wave AND d.label_set = a.label_set)
+UNION ALL
+SELECT d.wave, 'unused_set', d.label_set, d.n FROM def d
+WHERE NOT EXISTS (SELECT 1 FROM att a WHERE a.wave = d.wave AND a.label_set = d.label_set)
+UNION ALL
+SELECT wave, 'conflicting_code', label_set || ':' || CAST(code AS VARCHAR), count(*) FROM value_labels
+GROUP BY wave, label_set, code HAVING count(DISTINCT label) > 1
+"""
+
+# Reference SQL (DuckDB) of stack_schema.
+STACK_SCHEMA_SQL = """
+WITH f AS (SELECT wave, lower(variable) AS name_key,
+                  arg_min(storage_type, ordinal) AS st, arg_min(display_format, ordinal) AS fmt
+           FROM survey_variables GROUP BY wave, lower(variable)),
+t AS (SELECT wave, name_key,
+             CASE WHEN starts_with(lower(st), 'str') THEN 'string'
+                  WHEN starts_with(lower(fmt), '%tc') THEN 'timestamp'
+                  WHEN starts_with(lower(fmt), '%td') THEN 'date'
+                  WHEN lower(st) = 'byte' THEN 'tinyint' WHEN lower(st) = 'int' THEN 'smallint'
+                  WHEN lower(st) = 'long' THEN 'int' WHEN lower(st) = 'float' THEN 'float'
+                  WHEN lower(st) = 'double' THEN 'double' ELSE 'string' END AS ty
+      FROM f),
+g AS (SELECT name_key, list(DISTINCT ty) AS types, count(DISTINCT wave) AS n_waves FROM t GROUP BY name_key)
+SELECT name_key,
+       CASE WHEN list_contains(types, 'string') THEN 'string'
+            WHEN (list_contains(types, 'date') OR list_contains(types, 'timestamp'))
+                 AND len(list_filter(types, lambda x: x IN ('tinyint', 'smallint', 'int', 'float', 'double'))) > 0
+                 THEN 'string'
+            WHEN list_contains(types, 'timestamp') THEN 'timestamp'
+            WHEN list_contains(types, 'date') THEN 'date'
+            WHEN list_contains(types, 'double') THEN 'double'
+            WHEN list_contains(types, 'float') AND list_contains(types, 'int') THEN 'double'
+            WHEN list_contains(types, 'float') THEN 'float'
+            WHEN list_contains(types, 'int') THEN 'int'
+            WHEN list_contains(types, 'smallint') THEN 'smallint'
+            ELSE 'tinyint' END AS type,
+       CAST(n_waves AS INTEGER) AS n_waves
+FROM g
+"""
+
+# Reference SQL (DuckDB) of search_variables for the pattern "ingreso" in the highest wave.
+SEARCH_VARIABLES_SQL = """
+SELECT DISTINCT wave, ordinal, variable, coalesce(label, '') AS label FROM survey_variables
+WHERE wave = (SELECT max(wave) FROM survey_variables)
+  AND (contains(lower(strip_accents(variable)), 'ingreso')
+       OR contains(lower(strip_accents(coalesce(label, ''))), 'ingreso'))
+"""
+
+# Reference SQL (DuckDB) of fold_text.
+FOLD_TEXT_SQL = """
+SELECT DISTINCT wave, ordinal, lower(strip_accents(label)) AS folded FROM survey_variables
+"""

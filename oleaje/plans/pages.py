@@ -26,3 +26,12 @@ def wave_pages(requests: DataFrame, profile: SurveyProfile = SurveyProfile()) ->
     """``wave, url`` for every distinct non-null wave requested, known or not."""
     waves = requests.select("wave").filter(F.col("wave").isNotNull()).distinct()
     return waves.select("wave", wave_page_url(F.col("wave"), profile).alias("url"))
+
+
+# Reference SQL (DuckDB) of wave_pages with the default profile and no overrides.
+WAVE_PAGES_SQL = """
+SELECT DISTINCT wave,
+       CASE WHEN wave = 2020 THEN 'https://datos.obs-social.example/encuesta-enhog-en-pandemia-2020'
+            ELSE 'https://datos.obs-social.example/encuesta-enhog-' || lpad(CAST(wave AS VARCHAR), 4, '0') END AS url
+FROM wave_requests WHERE wave IS NOT NULL
+"""

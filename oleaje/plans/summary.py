@@ -42,3 +42,15 @@ def region_wave_summary(records: DataFrame, value_labels: DataFrame) -> DataFram
         "left",
     )
     return joined.select(per_group["wave"], per_group["region"], labels["label"], "n", "mean_income")
+
+
+# Reference SQL (DuckDB) of region_wave_summary.
+REGION_WAVE_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT record_id, wave, region, income FROM survey_records),
+g AS (SELECT wave, region, count(*) AS n,
+             avg(CASE WHEN isnan(income) THEN NULL ELSE income END) AS mean_income
+      FROM r GROUP BY wave, region),
+l AS (SELECT wave, code, min(label) AS label FROM value_labels WHERE label_set = 'region' GROUP BY wave, code)
+SELECT g.wave, g.region, l.label, g.n, g.mean_income
+FROM g LEFT JOIN l ON l.wave = g.wave AND l.code = g.region
+"""
