@@ -181,11 +181,11 @@ def load_waves(spark: SparkSession, root: str) -> DataFrame:
 def load_wave(spark: SparkSession, root: str) -> DataFrame:
     """The most recent wave whose source resolves, loaded as its person table."""
     t = _t(spark, root)
-    manifest = sources.resolve_wave_sources(t, None, PROFILE).filter(F.col("state") == "ok")
-    latest = manifest.agg(F.max("wave").alias("w")).collect()[0].w
-    if latest is None:
+    manifest = sources.resolve_wave_sources(t, None, PROFILE).select("wave", "state", "stage").collect()
+    resolved = [m.wave for m in manifest if m.state == "ok"]
+    if not resolved:
         raise waves.WaveLoadError(None, "page")
-    return waves.load_wave(t, latest, PROFILE).records
+    return waves.load_wave(t, max(resolved), PROFILE, manifest=manifest).records
 
 
 def materialize_waves(spark: SparkSession, root: str) -> DataFrame:

@@ -44,29 +44,17 @@ def _no_nan(name: str, dt: T.DataType) -> Column:
     return c
 
 
-def _stats(df: DataFrame, fields: list[T.StructField], whole: bool) -> dict:
+def _stats(df: DataFrame, fields: list[T.StructField]) -> dict:
     aggs = []
     for i, f in enumerate(fields):
         v = _no_nan(f.name, f.dataType)
-        aggs += [F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"), F.count(v).alias(f"n{i}")]
-        if whole and _is_fractional(f.dataType):
-            aggs.append(F.bool_and(v == F.floor(v)).alias(f"w{i}"))
+        aggs += [F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}")]
     if not aggs:
         return {}
     return df.agg(*aggs).collect()[0].asDict()
 
 
-def compact_types(df: DataFrame) -> DataFrame:
-    """``column, from_type, to_type`` for every numeric column of ``df``.
-
-    A column whose non-null values are all whole takes the first Stata integer
-    type (tinyint, smallint, int) whose range holds its minimum and maximum,
-    never a type wider than its own; otherwise it keeps its type. An all-NULL
-    numeric column becomes tinyint. NaN counts as NULL.
-    """
-    spark = df.sparkSession
-    fields = [f for f in df.schema.fields if _is_integer(f.dataType) or _is_fractional(f.dataType)]
-    stats = _stats(df, fields, whole=True)
+def _plan(fields: list[T.StructField], stats: dict) -> list[tuple[str, str, str]]:
     rows = []
     for i, f in enumerate(fields):
         own = f.dataType.simpleString()
@@ -83,8 +71,50 @@ def compact_types(df: DataFrame) -> DataFrame:
                     target = name
                     break
         rows.append((f.name, own, target))
-    schema = "column string, from_type string, to_type string"
-    return spark.createDataFrame(rows, schema)
+    return rows
+
+
+def _numeric_fields(df: DataFrame, exclude=()) -> list[T.StructField]:
+    return [f for f in df.schema.fields if f.name not in exclude
+            and (_is_integer(f.dataType) or _is_fractional(f.dataType))]
+
+
+def _stat_aggs(fields: list[T.StructField]) -> list[Column]:
+    aggs = []
+    for i, f in enumerate(fields):
+        v = _no_nan(f.name, f.dataType)
+        aggs += [F.min(v).alias(f"mn{i}"), F.max(v).alias(f"mx{i}"), F.count(v).alias(f"n{i}")]
+        if _is_fractional(f.dataType):
+            aggs.append(F.bool_and(v == F.floor(v)).alias(f"w{i}"))
+    return aggs
+
+
+PLAN_SCHEMA = "column string, from_type string, to_type string"
+
+
+def compact_types(df: DataFrame) -> DataFrame:
+    """``column, from_type, to_type`` for every numeric column of ``df``.
+
+    A column whose non-null values are all whole takes the first Stata integer
+    type (tinyint, smallint, int) whose range holds its minimum and maximum,
+    never a type wider than its own; otherwise it keeps its type. An all-NULL
+    numeric column becomes tinyint. NaN counts as NULL.
+    """
+    fields = _numeric_fields(df)
+    stats = df.agg(*_stat_aggs(fields)).collect()[0].asDict() if fields else {}
+    return df.sparkSession.createDataFrame(_plan(fields, stats), PLAN_SCHEMA)
+
+
+def compact_types_by(df: DataFrame, key: str) -> dict:
+    """Compaction plan and row count of each ``key`` group, in one aggregation.
+
+    Returns ``{key_value: (plan_rows, n_rows)}`` where ``plan_rows`` are
+    ``(column, from_type, to_type)`` as :func:`compact_types` gives them for the
+    group's rows (the key column is left out).
+    """
+    fields = _numeric_fields(df, exclude=(key,))
+    rows = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *_stat_aggs(fields)).collect()
+    return {r[key]: (_plan(fields, r.asDict()), r["_rows"]) for r in rows}
 
 
 def apply_compaction(df: DataFrame, plan: DataFrame | list) -> DataFrame:
@@ -110,7 +140,7 @@ def to_export_types(df: DataFrame) -> DataFrame:
     becomes text.
     """
     ints = [f for f in df.schema.fields if _is_integer(f.dataType)]
-    stats = _stats(df, ints, whole=False)
+    stats = _stats(df, ints)
     index = {f.name: i for i, f in enumerate(ints)}
     cols = []
     for f in df.schema.fields:

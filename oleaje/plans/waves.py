@@ -120,9 +120,14 @@ def load_waves(tables: Tables, waves: Iterable[int], strict: bool = False,
 
 
 def load_wave(tables: Tables, wave: int, profile: SurveyProfile = SurveyProfile(),
-              cutoff: int = LEGACY_CUTOFF) -> LoadResult:
-    """Load one wave, or raise :class:`WaveLoadError` naming the failing stage."""
-    manifest = resolve_wave_sources(tables, [wave], profile).select("wave", "state", "stage").collect()
+              cutoff: int = LEGACY_CUTOFF, manifest: list | None = None) -> LoadResult:
+    """Load one wave, or raise :class:`WaveLoadError` naming the failing stage.
+
+    ``manifest`` may pass rows of :func:`resolve_wave_sources` already computed.
+    """
+    if manifest is None:
+        manifest = resolve_wave_sources(tables, [wave], profile).select("wave", "state", "stage").collect()
+    manifest = [m for m in manifest if m["wave"] == wave]
     row = manifest[0] if manifest else None
     if row is None or row["state"] != "ok":
         raise WaveLoadError(wave, row["stage"] if row is not None else "page")
