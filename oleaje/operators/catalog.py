@@ -86,19 +86,31 @@ def folded_labels(variables: DataFrame) -> DataFrame:
 
 
 def codebook(variables: DataFrame, value_labels: DataFrame, variable: str | None = None,
-             waves: Sequence[int] | None = None) -> DataFrame:
-    """Code/label pairs of each variable's attached value-label set.
+             waves: Sequence[int] | None = None, prefer: str = "attached") -> DataFrame:
+    """Code/label pairs of each variable's value-label set.
 
     ``wave, variable, label_set, code, label``. ``variable`` is an exact,
     case-sensitive name (``None``: every variable); ``waves`` defaults to the
-    highest wave. A code listed with two texts gives two rows.
+    highest wave. A code listed with two texts gives two rows. With
+    ``prefer="attached"`` the set attached to the variable is used; with
+    ``prefer="name"`` a set named like the variable is used when the wave has
+    one, else the attached set.
     """
-    attached = in_waves(variables, waves, variables).filter(F.col("label_set").isNotNull())
+    if prefer not in ("attached", "name"):
+        raise ValueError("prefer must be 'attached' or 'name'")
+    chosen = in_waves(variables, waves, variables)
     if variable is not None:
-        attached = attached.filter(F.col("variable") == variable)
-    attached = attached.select("wave", "variable", "label_set").distinct()
+        chosen = chosen.filter(F.col("variable") == variable)
+    chosen = chosen.select("wave", "variable", "label_set").distinct()
     pairs = value_labels.select("wave", "label_set", "code", "label").distinct()
-    return attached.join(pairs, ["wave", "label_set"]).select(
+    if prefer == "name":
+        named = value_labels.select("wave", F.col("label_set").alias("variable")).distinct() \
+            .withColumn("named", F.lit(True))
+        chosen = chosen.join(named, ["wave", "variable"], "left").select(
+            "wave", "variable",
+            F.when(F.col("named"), F.col("variable")).otherwise(F.col("label_set")).alias("label_set"))
+    chosen = chosen.filter(F.col("label_set").isNotNull())
+    return chosen.join(pairs, ["wave", "label_set"]).select(
         "wave", "variable", "label_set", "code", "label"
     )
 

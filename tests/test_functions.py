@@ -125,3 +125,13 @@ def test_export_type_cases(spark):
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["double", "double", "string", "int", "string"]
     rows = out.collect()
     assert rows[0].a is None and rows[0].b == 3e9 and rows[0].c == "true" and math.isclose(rows[1].a, 1.0)
+
+
+def test_codebook_prefers_attached_set_unless_asked_for_the_named_one(spark):
+    v = spark.createDataFrame([(2022, 0, "a", "A", "byte", "b", "%8.0g")],
+                              "wave int, ordinal int, variable string, label string, storage_type string, "
+                              "label_set string, display_format string")
+    labels = spark.createDataFrame([(2022, "b", 1, "from b"), (2022, "a", 1, "from a")],
+                                   "wave int, label_set string, code bigint, label string")
+    assert [r.label for r in catalog.codebook(v, labels).collect()] == ["from b"]
+    assert [r.label for r in catalog.codebook(v, labels, prefer="name").collect()] == ["from a"]
