@@ -164,8 +164,15 @@ def compact_types(spark: SparkSession, root: str) -> DataFrame:
     return plan
 
 
+def _exported(spark: SparkSession, root: str) -> DataFrame:
+    # Integer ranges come from the raw rows: copies do not change them, and the
+    # de-duplicating shuffle then runs once.
+    raw = _t(spark, root).survey_records
+    return storage.to_export_types(waves.standardise_records(raw), stats_from=raw)
+
+
 def to_export_types(spark: SparkSession, root: str) -> DataFrame:
-    return storage.to_export_types(waves.standardise_records(_t(spark, root).survey_records))
+    return _exported(spark, root)
 
 
 def resolve_wave_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +208,7 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def write_dta(spark: SparkSession, root: str) -> DataFrame:
     """Person rows in export types, written as Stata files and read back."""
-    exported = storage.to_export_types(waves.standardise_records(_t(spark, root).survey_records))
+    exported = _exported(spark, root)
     folder = fresh_dir(spark, "export")
     dta.write_dta(exported, folder, mode="overwrite")
     return dta.read_dta(spark, folder)

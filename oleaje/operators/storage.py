@@ -131,16 +131,18 @@ def apply_compaction(df: DataFrame, plan: DataFrame | list) -> DataFrame:
     return df.select(*cols)
 
 
-def to_export_types(df: DataFrame) -> DataFrame:
+def to_export_types(df: DataFrame, stats_from: DataFrame | None = None) -> DataFrame:
     """Reduce every column to integer, double or text for export.
 
     Integer columns stay ``int`` when all values fit Stata's long, become
     ``double`` while exact (|v| <= 2^53), else text. Floats become double with
     NaN as NULL. Timestamps become ``yyyy-MM-dd HH:mm:ss`` text; anything else
-    becomes text.
+    becomes text. ``stats_from`` may give a DataFrame with the same integer
+    columns and values (e.g. before removing duplicates) to take the ranges from,
+    which saves recomputing ``df`` for the statistics.
     """
     ints = [f for f in df.schema.fields if _is_integer(f.dataType)]
-    stats = _stats(df, ints)
+    stats = _stats(stats_from if stats_from is not None else df, ints)
     index = {f.name: i for i, f in enumerate(ints)}
     cols = []
     for f in df.schema.fields:
