@@ -44,17 +44,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def persist(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared root and read it back.
-
-    This cuts the lineage of small manifests that later stages reuse, and makes
-    the result survive executor loss without recomputing upstream stages.
-    """
-    path = fresh_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of a small intermediate reused by several later joins.
 

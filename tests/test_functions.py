@@ -3,7 +3,6 @@
 import math
 import unicodedata
 
-import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
