@@ -42,3 +42,10 @@ def transcode_legacy(raw: Column | str, wave: Column | str, cutoff: int = LEGACY
     return F.when(_col(wave) < F.lit(cutoff), latin1_unless_utf8(raw)).otherwise(
         utf8_dropping_invalid(raw)
     )
+
+
+def transcode_columns(df, columns, wave: str = "wave", cutoff: int = LEGACY_CUTOFF):
+    """``df`` with each binary column of ``columns`` decoded by :func:`transcode_legacy`."""
+    wanted = set(columns)
+    return df.select(*[transcode_legacy(F.col(c), F.col(wave), cutoff).alias(c) if c in wanted else F.col(c)
+                       for c in df.columns])

@@ -89,11 +89,21 @@ def _ordered_unique(waves: Iterable[int]) -> list[int]:
     return order
 
 
+def _columns(records: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    if columns is None:
+        return records
+    keep = ["wave"] + [c for c in columns if c != "wave"]
+    return records.select(*keep)
+
+
 def load_waves(tables: Tables, waves: Iterable[int], strict: bool = False,
                profile: SurveyProfile = SurveyProfile(), cutoff: int = LEGACY_CUTOFF,
-               publish_to: str | None = None) -> LoadResult:
+               publish_to: str | None = None, columns: Sequence[str] | None = None) -> LoadResult:
     """Load many waves as one table tagged by ``wave``; failed waves are skipped.
 
+    ``columns`` keeps only those person columns (plus ``wave``); the projection
+    reaches the Parquet scan.
+
     With ``strict``, waves are taken in list order up to the first failing one;
     those rows are written to ``publish_to`` (when given) and a
     :class:`WaveLoadError` naming the failing wave is raised, carrying them.
@@ -109,7 +119,8 @@ def load_waves(tables: Tables, waves: Iterable[int], strict: bool = False,
         elif strict:
             failure = (w, state.get(w, ("failed", "page"))[1])
             break
-    records = standardise_records(tables.survey_records.filter(F.col("wave").isin(loadable)), cutoff)
+    records = _columns(standardise_records(tables.survey_records.filter(F.col("wave").isin(loadable)), cutoff),
+                       columns)
     if failure is not None:
         published = records
         if publish_to is not None:
@@ -120,7 +131,8 @@ def load_waves(tables: Tables, waves: Iterable[int], strict: bool = False,
 
 
 def load_wave(tables: Tables, wave: int, profile: SurveyProfile = SurveyProfile(),
-              cutoff: int = LEGACY_CUTOFF, manifest: list | None = None) -> LoadResult:
+              cutoff: int = LEGACY_CUTOFF, manifest: list | None = None,
+              columns: Sequence[str] | None = None) -> LoadResult:
     """Load one wave, or raise :class:`WaveLoadError` naming the failing stage.
 
     ``manifest`` may pass rows of :func:`resolve_wave_sources` already computed.
@@ -131,5 +143,5 @@ def load_wave(tables: Tables, wave: int, profile: SurveyProfile = SurveyProfile(
     row = manifest[0] if manifest else None
     if row is None or row["state"] != "ok":
         raise WaveLoadError(wave, row["stage"] if row is not None else "page")
-    records = standardise_records(tables.survey_records.filter(F.col("wave") == wave), cutoff)
+    records = _columns(standardise_records(tables.survey_records.filter(F.col("wave") == wave), cutoff), columns)
     return LoadResult(records, manifest, [wave])
