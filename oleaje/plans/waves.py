@@ -37,9 +37,14 @@ class WaveLoadError(RuntimeError):
         self.published = published
 
 
-def standardise_records(records: DataFrame, cutoff: int = LEGACY_CUTOFF) -> DataFrame:
-    """Distinct deliveries with decoded occupation and NaN income as NULL."""
-    return records.dropDuplicates(["record_id"]).select(
+def standardise_records(records: DataFrame, cutoff: int = LEGACY_CUTOFF,
+                        distinct_by: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Distinct deliveries with decoded occupation and NaN income as NULL.
+
+    Copies share every column, so ``distinct_by`` may add columns to
+    ``record_id`` (e.g. ``wave``) to match an existing partitioning.
+    """
+    return records.dropDuplicates(list(distinct_by)).select(
         *[
             transcode_legacy(F.col("occupation"), F.col("wave"), cutoff).alias("occupation")
             if c == "occupation"
