@@ -43,6 +43,10 @@ def classify_url(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root).payloads.select("payload_id", classify_url_expr(F.col("url")).alias("kind"))
 
 
+def describe_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return archives.describe_payloads(_t(spark, root).payloads)
+
+
 def list_members(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return archives.list_members(t.payloads, t.archive_members)
@@ -105,6 +109,11 @@ def first_reachable(spark: SparkSession, root: str) -> DataFrame:
     return probes.first_reachable(probes.variants_table(t.payloads, PROFILE.stem), t.url_probes)
 
 
+def probe_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return probes.probe_report(probes.variants_table(t.payloads, PROFILE.stem), t.url_probes)
+
+
 def wave_pages(spark: SparkSession, root: str) -> DataFrame:
     return wave_pages_op(_t(spark, root).wave_requests, PROFILE)
 
