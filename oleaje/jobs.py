@@ -160,7 +160,7 @@ def fold_text(spark: SparkSession, root: str) -> DataFrame:
 
 def transcode_legacy(spark: SparkSession, root: str) -> DataFrame:
     records = _t(spark, root).survey_records.select("record_id", "wave", "occupation")
-    return records.dropDuplicates(["record_id"]).select(
+    return records.distinct().select(
         "record_id", "wave", transcode_expr(F.col("occupation"), F.col("wave")).alias("occupation")
     )
 

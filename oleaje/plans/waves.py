@@ -38,20 +38,27 @@ class WaveLoadError(RuntimeError):
 
 
 def standardise_records(records: DataFrame, cutoff: int = LEGACY_CUTOFF,
-                        distinct_by: Sequence[str] = ("record_id",)) -> DataFrame:
+                        columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct deliveries with decoded occupation and NaN income as NULL.
 
-    Copies share every column, so ``distinct_by`` may add columns to
-    ``record_id`` (e.g. ``wave``) to match an existing partitioning.
+    Repeated deliveries of a ``record_id`` are copies of the whole row, so
+    ``distinct()`` over ``record_id, wave`` and the wanted ``columns`` (all
+    person columns by default) drops them and lets the scan read only those.
+    It plans as a hash aggregate with no buffer (``dropDuplicates`` on the key
+    would keep first values of the text and byte columns, which forces a sort
+    aggregate), and needs no new exchange on input already clustered by any
+    of its columns.
     """
-    return records.dropDuplicates(list(distinct_by)).select(
+    keep = list(PERSON_COLUMNS) if columns is None else \
+        ["record_id", "wave"] + [c for c in dict.fromkeys(columns) if c not in ("record_id", "wave")]
+    return records.select(*keep).distinct().select(
         *[
             transcode_legacy(F.col("occupation"), F.col("wave"), cutoff).alias("occupation")
             if c == "occupation"
             else F.when(~F.isnan("income"), F.col("income")).alias("income")
             if c == "income"
             else F.col(c)
-            for c in PERSON_COLUMNS
+            for c in keep
         ]
     )
 
@@ -124,7 +131,7 @@ def load_waves(tables: Tables, waves: Iterable[int], strict: bool = False,
         elif strict:
             failure = (w, state.get(w, ("failed", "page"))[1])
             break
-    records = _columns(standardise_records(tables.survey_records.filter(F.col("wave").isin(loadable)), cutoff),
+    records = _columns(standardise_records(tables.survey_records.filter(F.col("wave").isin(loadable)), cutoff, columns),
                        columns)
     if failure is not None:
         published = records
@@ -148,5 +155,6 @@ def load_wave(tables: Tables, wave: int, profile: SurveyProfile = SurveyProfile(
     row = manifest[0] if manifest else None
     if row is None or row["state"] != "ok":
         raise WaveLoadError(wave, row["stage"] if row is not None else "page")
-    records = _columns(standardise_records(tables.survey_records.filter(F.col("wave") == wave), cutoff), columns)
+    records = _columns(standardise_records(tables.survey_records.filter(F.col("wave") == wave), cutoff, columns),
+                       columns)
     return LoadResult(records, manifest, [wave])
