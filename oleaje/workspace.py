@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,10 +48,16 @@ def local_path(path: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of a small intermediate reused by several later joins.
 
-    The data is written to the session's shared checkpoint folder, so it is
-    computed once and survives executor loss.
+    The data is written to the session's shared checkpoint folder, so it
+    survives executor loss. It is cached while the checkpoint is taken: an
+    eager checkpoint counts the rows and then writes them in a second job,
+    which would otherwise compute the plan again.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/oleaje/checkpoints")
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
