@@ -53,5 +53,5 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     return found.select(
         "doc_id",
-        *[F.size(F.filter(matched, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
+        *[F.expr(f"cast(size(filter(s, x -> x.pattern AND x.kind = '{k}')) AS long)").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(joined(matched), 256).alias("base_sha256"), joined(F.col("s")).alias("spans"))
