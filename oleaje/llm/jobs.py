@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oleaje.llm import decontaminate, packing, personal_data, quality, simhash
+from oleaje.llm import chat, decontaminate, packing, personal_data, quality, simhash, top_k, toxicity
 from oleaje.llm.samples import held_out
 from oleaje.tables import read_table
+from oleaje.workspace import cut_lineage
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +56,24 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         *[F.expr(f"cast(size(filter(s, x -> x.pattern AND x.kind = '{k}')) AS long)").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(joined(matched), 256).alias("base_sha256"), joined(F.col("s")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's toxicity score by a machine fitted on the labelled documents outside the held-out fold."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.train_toxicity(docs, read_table(spark, root, "labels"))
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), toxicity.toxicity_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    vectors = top_k.whole_vectors(read_table(spark, root, "embeddings"))
+    return top_k.top_k(vectors.filter("id % 20 = 0"), vectors, 20)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from the training sequences that it was formatted into."""
+    conversations = cut_lineage(chat.formatted_turns(turns))
+    found = chat.read_back(chat.prefix_tree_sequences(conversations))
+    return conversations.select(F.col("conversation").alias("conv_id"), "path").join(found, "path").drop("path")
