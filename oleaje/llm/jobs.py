@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oleaje.llm import chat, decontaminate, packing, personal_data, quality, simhash, top_k, toxicity
+from oleaje.llm import chat, decontaminate, language_model, packing, personal_data, quality, simhash, top_k, toxicity
 from oleaje.llm.samples import held_out
 from oleaje.tables import read_table
 from oleaje.workspace import cut_lineage
@@ -77,3 +77,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     conversations = cut_lineage(chat.formatted_turns(turns))
     found = chat.read_back(chat.prefix_tree_sequences(conversations))
     return conversations.select(F.col("conversation").alias("conv_id"), "path").join(found, "path").drop("path")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree and a unigram model learned from nine tenths of them."""
+    return language_model.score_texts(read_table(spark, root, "documents"))
