@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oleaje.llm import chat, decontaminate, language_model, packing, personal_data, quality, simhash, top_k, toxicity
+from oleaje.llm import chat, decontaminate, exact_dedup, language_model, packing, personal_data, quality, simhash, top_k, toxicity
 from oleaje.llm.samples import held_out
 from oleaje.tables import read_table
 from oleaje.workspace import cut_lineage
@@ -82,3 +82,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree and a unigram model learned from nine tenths of them."""
     return language_model.score_texts(read_table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once passages of 50 bytes found in earlier documents are removed."""
+    left = exact_dedup.remove_repeated_passages(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
