@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 LEGACY_CUTOFF = 2013
 REPLACEMENT_CHAR = "�"
 
+STAND_IN = "\ufdd0"  # a code point reserved for use inside programs
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def utf8_dropping_invalid(raw: Column | str) -> Column:
-    """Decode bytes as UTF-8, dropping invalid sequences."""
+    """Decode bytes as UTF-8, dropping invalid sequences; replacement characters in the text itself stay."""
     as_text = _col(raw).cast("string")
+    marked = F.replace(as_text, F.lit(REPLACEMENT_CHAR), F.lit(STAND_IN))
     return F.when(F.is_valid_utf8(as_text), as_text).otherwise(
-        F.replace(F.make_valid_utf8(as_text), F.lit(REPLACEMENT_CHAR), F.lit(""))
+        F.replace(F.replace(F.make_valid_utf8(marked), F.lit(REPLACEMENT_CHAR), F.lit("")), F.lit(STAND_IN), F.lit(REPLACEMENT_CHAR))
     )
 
 

@@ -160,7 +160,9 @@ def to_export_types(df: DataFrame, stats_from: DataFrame | None = None) -> DataF
             out = _no_nan(f.name, dt).cast("double")
         elif isinstance(dt, T.StringType):
             out = c
-        elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        elif isinstance(dt, T.TimestampNTZType):
+            out = F.substring(c.cast("string"), 1, 19)  # has no zone, so none may shift it
+        elif isinstance(dt, T.TimestampType):
             out = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
         else:
             out = c.cast("string")

@@ -83,8 +83,8 @@ def _status(manifest_rows, records: DataFrame, order: Sequence[int]) -> DataFram
     rows = []
     for pos, wave in enumerate(order, start=1):
         r = by_wave.get(wave)
-        if r is not None and r["state"] == "ok" and wave in counts:
-            rows.append((wave, pos, "ok", None, counts[wave], len(records.columns)))
+        if r is not None and r["state"] == "ok":
+            rows.append((wave, pos, "ok", None, counts.get(wave, 0), len(records.columns)))
         else:
             stage = r["stage"] if r is not None else "page"
             rows.append((wave, pos, "failed", stage, None, None))

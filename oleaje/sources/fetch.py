@@ -11,6 +11,7 @@ file); without one it is returned as a binary column.
 from __future__ import annotations
 
 import hashlib
+import http.client
 import os
 import time
 import urllib.error
@@ -75,10 +76,10 @@ def fetch_one(url: str, dest: str | None, retries: int, timeout: float):
                     size += len(chunk)
                     chunks.append(chunk)
             return True, size, digest.hexdigest(), None, None, b"".join(chunks)
-        except FetchError as e:
+        except (FetchError, http.client.IncompleteRead) as e:
             last = str(e)
             time.sleep(min(1.0, 0.1 * (attempt + 1)))
-        except (OSError, ValueError, PermissionError) as e:
+        except (OSError, ValueError, http.client.HTTPException) as e:
             return False, None, None, f"{type(e).__name__}: {e}", None, None
     return False, None, None, f"failed after {retries} attempts: {last}", None, None
 

@@ -71,7 +71,7 @@ def test_materialize_reuses_stored_waves(spark, sf001, scratch):
     for w, (path, n_rows, n_cols) in stored.items():
         assert spark.read.parquet(path).count() == n_rows
     again = stores.materialize_batches(t, root).collect()
-    assert all(r.state in ("cached", "failed") or r.stage is None for r in again)
+    assert {r.state for r in again} <= {"cached", "failed", "ok"} and any(r.state == "cached" for r in again)
     replaced = [r for r in again if r.state == "ok"]
     requests = read_table(spark, sf001, "wave_requests")
     replace_keys = {(r.batch_id, r.request_pos) for r in requests.filter("replace").collect()}
