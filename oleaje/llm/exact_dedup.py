@@ -4,9 +4,11 @@ A passage of ``LENGTH`` bytes counts as repeated if it also starts in a document
 a smaller id. Every such window chooses the lowest hash among its
 ``GRAM``-byte strings. Equal windows choose alike, so they meet in the shard of
 that hash wherever they stand. A document's neighbouring windows with the same
-choice travel as one piece of text. A shard sorts the suffixes of its pieces; windows
-that share their first ``LENGTH`` bytes are neighbours then, and the smallest
-document among them keeps the passage.
+choice form one piece of text. At first only the choices are compared: a piece
+whose choice no other document shares can't be repeated, and its text never
+travels. A shard sorts the suffixes of the other pieces; windows that share their
+first ``LENGTH`` bytes are neighbours then, and the smallest document among them
+keeps the passage.
 
 Equal pieces are merged before they are sent and again on arrival: only the
 smallest document among them can keep anything, so a passage that millions of
@@ -30,6 +32,7 @@ LENGTH = 50
 GRAM = 16
 BATCH_BYTES = 1 << 20  # window choices hold places in 20 bits
 SHARD_BYTES = 8_000_000
+CHOICE_SHARD_BYTES = 64_000_000  # text whose choices are compared together
 PIECES = np.dtype([("doc", "<i8"), ("start", "<i8"), ("key", "<u8"), ("print", "<u8"), ("size", "<i8")])
 
 
@@ -38,8 +41,28 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def _cut(docs: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts ``(id, place of the first byte, bytes)`` into pieces; also returns where these start in the joined bytes."""
+def _lots(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[list[tuple[int, int, bytes]], bytes]]:
+    """Texts as ``(id, place of the first byte, bytes)`` in lots of at most ``BATCH_BYTES``, with their shared choices, if given."""
+    held, shared, size = [], [], 0
+    for batch in batches:
+        choices = batch["choices"].to_pylist() if "choices" in batch.schema.names else [()] * len(batch)
+        for doc, value, own in zip(batch["doc"].to_pylist(), as_bytes(batch["text"]), choices):
+            if doc is None or own is None:
+                continue
+            for at in range(0, len(value) - length + 1, BATCH_BYTES - length + 1):
+                part = value[at:at + BATCH_BYTES]
+                if size + len(part) > BATCH_BYTES and held:
+                    yield held, b"".join(shared)
+                    held, shared, size = [], [], 0
+                held.append((doc, at, part))
+                shared.extend(own)
+                size += len(part)
+    if held:
+        yield held, b"".join(shared)
+
+
+def _cut(docs: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into pieces; also returns where these start in the joined bytes, these bytes, and the hash at each."""
     joined = b"".join(t for _, _, t in docs) + bytes(8)
     row, n = np.frombuffer(joined, np.uint8), len(joined) - 8
     halves = np.ndarray((n - 7,), "<u8", joined, strides=(1,))
@@ -68,13 +91,26 @@ def _cut(docs: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, n
     out["start"] = begins - first[owner] + np.array([s for _, s, _ in docs])[owner]
     out["key"] = grams[chosen[begins]]
     out["size"] = following - begins + length - 1
-    # A print of the whole piece from hashes of grams that cover it.
-    print_ = out["size"].astype(np.uint64)
+    return out, begins, row, grams
+
+
+def _prints(begins: np.ndarray, sizes: np.ndarray, grams: np.ndarray, length: int) -> np.ndarray:
+    """A print of each whole piece from hashes of grams that cover it."""
+    out = sizes.astype(np.uint64)
     for at in range(0, 2 * length, GRAM):
-        where = begins + np.minimum(at, out["size"] - GRAM)
-        print_ = _mixed(print_ * np.uint64(0x2545F4914F6CDD1D) + grams[where])
-    out["print"] = print_
-    return out, begins, row
+        out = _mixed(out * np.uint64(0x2545F4914F6CDD1D) + grams[begins + np.minimum(at, sizes - GRAM)])
+    return out
+
+
+def _choices(pieces: np.ndarray) -> np.ndarray:
+    """Half of each piece's key: enough to tell choices apart within a shard or a lot, as a clash only sends a piece in vain."""
+    return (pieces["key"] >> np.uint64(32)).astype(np.uint32)
+
+
+def _stretches(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Begin and end of each stretch of equal values."""
+    cuts = np.r_[0, np.flatnonzero(np.diff(values)) + 1, len(values)]
+    return zip(cuts.tolist(), cuts[1:].tolist())
 
 
 def _settled(pieces: np.ndarray) -> np.ndarray:
@@ -144,6 +180,54 @@ def _repeated(pieces: np.ndarray, text: np.ndarray, length: int) -> pa.RecordBat
     return _runs(*(np.concatenate(x) for x in zip(*runs)))
 
 
+def shared_choices(rows: DataFrame, total: int, length: int = LENGTH) -> DataFrame:
+    """For each ``doc`` of ``rows`` the choices that its pieces share with other documents, as a list of packed numbers."""
+    shards = max(32, total // CHOICE_SHARD_BYTES)
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(1).compress
+        for lot, _ in _lots(batches, length):
+            pieces = _cut(lot, length)[0]
+            p = pieces[np.lexsort((pieces["doc"], pieces["key"]))]
+            other = np.r_[True, p["key"][1:] != p["key"][:-1]]
+            p = p[other | np.r_[True, p["doc"][1:] != p["doc"][:-1]]]
+            first = np.flatnonzero(np.r_[True, p["key"][1:] != p["key"][:-1]])
+            rank = np.arange(len(p)) - np.repeat(first, np.diff(np.append(first, len(p))))
+            # Two documents tell a shard that a choice is shared; the others of the lot know it already.
+            shard = np.where(rank < 2, (p["key"] % np.uint64(shards)).astype(np.int64), shards + p["doc"] % shards)
+            order = np.lexsort((p["doc"], shard))
+            p, shard = p[order], shard[order]
+            codes = _choices(p)
+            out = [(int(shard[a]), pack(p["doc"][a:b].tobytes()), codes[a:b].tobytes()) for a, b in _stretches(shard)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["shard", "docs", "choices"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        unpack = zstandard.ZstdDecompressor().decompress
+        docs = np.frombuffer(b"".join(map(unpack, table["docs"].to_pylist())), np.int64)
+        codes = np.frombuffer(b"".join(table["choices"].to_pylist()), np.uint32)
+        if table["shard"][0].as_py() < shards:
+            order = np.argsort(codes, kind="stable")
+            docs, codes = docs[order], codes[order]
+            first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            several = np.minimum.reduceat(docs, first) < np.maximum.reduceat(docs, first)
+            shared = np.repeat(several, np.diff(np.append(first, len(codes))))
+            docs, codes = docs[shared], codes[shared]
+        order = np.argsort(docs, kind="stable")
+        docs, codes = docs[order], codes[order]
+        first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.zeros(0, np.int64)
+        ends = (np.append(first, len(docs)) * 4).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(codes.tobytes())])
+        return pa.table({"doc": docs[first], "choices": packed})
+
+    return (rows.mapInArrow(tell, "shard long, docs binary, choices binary")
+            .groupBy("shard").applyInArrow(compare, "doc long, choices binary")
+            .groupBy("doc").agg(F.collect_list("choices").alias("choices")))
+
+
+def _by_id(docs: DataFrame, id: str, text: str) -> DataFrame:
+    return docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text"))
+
+
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """Stretches of bytes covered by passages that also start in a smaller id: ``doc``, ``start``, ``end`` (may overlap)."""
     if length < GRAM + 8:
@@ -152,35 +236,25 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     shards = max(16, total // SHARD_BYTES)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, pack = ["shard", "pieces", "text", "size"], zstandard.ZstdCompressor(1).compress
-        held, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            pieces, begins, row = _cut(held, length)
+        pack = zstandard.ZstdCompressor(1).compress
+        for lot, shared in _lots(batches, length):
+            pieces, begins, row, grams = _cut(lot, length)
+            kept = np.isin(_choices(pieces), np.frombuffer(shared, np.uint32))
+            pieces, begins = pieces[kept], begins[kept]
+            if not len(pieces):
+                continue
+            pieces["print"] = _prints(begins, pieces["size"], grams, length)
             gone = _settled(pieces)
             shard = (pieces["key"] % np.uint64(shards)).astype(np.int64)
             shard[gone] = shards + pieces["doc"][gone] % shards  # nothing is left to find out about these
             order = np.argsort(shard, kind="stable")
-            cuts = np.r_[0, np.flatnonzero(np.diff(shard[order])) + 1, len(order)]
             out = []
-            for a, b in zip(cuts, cuts[1:]):
+            for a, b in _stretches(shard[order]):
                 rows = order[a:b]
                 known = shard[rows[0]] >= shards
                 content = b"" if known else _bytes_of(row, begins[rows], pieces["size"][rows]).tobytes()
-                out.append((int(shard[rows[0]]), pack(pieces[rows].tobytes()), pack(content), len(content)))
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], names)
-
-        for batch in batches:
-            for doc, value in zip(batch["id"].to_pylist(), as_bytes(batch["text"])):
-                for at in range(0, len(value) - length + 1, BATCH_BYTES - length + 1):
-                    part = value[at:at + BATCH_BYTES]
-                    if size + len(part) > BATCH_BYTES and held:
-                        yield flush()
-                        held, size = [], 0
-                    held.append((doc, at, part))
-                    size += len(part)
-        if held:
-            yield flush()
+                out.append((int(shard[rows[0]]), pack(pieces[rows].tobytes()), pack(content)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out)], ["shard", "pieces", "text"])
 
     def search(table: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -191,8 +265,10 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", l
             found = _repeated(pieces, np.frombuffer(b"".join(map(unpack, table["text"].to_pylist())), np.uint8), length)
         return pa.Table.from_batches([found])
 
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).filter("id is not null")
-    return (rows.mapInArrow(deal, "shard long, pieces binary, text binary, size long")
+    rows = _by_id(docs, id, text)
+    # A left join, like the one that removes the passages: both then read the same shuffled texts.
+    return (rows.join(shared_choices(rows, total, length), "doc", "left")
+            .mapInArrow(deal, "shard long, pieces binary, text binary")
             .groupBy("shard").applyInArrow(search, "doc long, start long, end long"))
 
 
@@ -206,7 +282,7 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     other; rows without an id stay whole.
     """
     found = repeated_passages(docs, id, text, length).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
-    rows = docs.select(F.col(id).cast("long").alias("doc"), F.col(text).alias("text")).join(found, "doc", "left")
+    rows = _by_id(docs, id, text).join(found, "doc", "left")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
