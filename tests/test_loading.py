@@ -26,6 +26,13 @@ def test_stream_report_equals_batch_report(spark, sf001, scratch):
     report = ingest.read_report(spark, table)
     assert report.count() == first
     assert_same_rows(report, duck(sf001), INGEST_REPORT_SQL)
+    # A later failure read under a new checkpoint replaces the row of its request.
+    done = report.filter("state = 'ok'").first()
+    later, failure = os.path.join(scratch, "later"), events.filter((F.col("batch_id") == done.batch_id) & (F.col("request_pos") == done.request_pos))
+    failure.withColumn("state", F.lit("failed")).write.parquet(later)
+    ingest.run_report_stream(spark, later, table, os.path.join(scratch, "new"))
+    now = ingest.read_report(spark, table).filter((F.col("batch_id") == done.batch_id) & (F.col("request_pos") == done.request_pos))
+    assert [r.state for r in now.collect()] == ["failed"]
 
 
 def test_failed_wave_raises_naming_the_stage(spark, sf001):
@@ -113,6 +120,23 @@ def test_refresh_catalog_adds_only_missing_waves(spark, sf001, scratch):
     assert 1994 not in stores.readable_waves(spark, f"{root}/variables")
     rebuilt = stores.refresh_catalog(v, t.value_labels, root)
     assert rows_of_spark(rebuilt) == rows_of_spark(want)
+    # So does a wave whose value labels are damaged.
+    labels = stores.readable_waves(spark, f"{root}/value_labels")
+    path = labels[1996][0]
+    for name in os.listdir(path):
+        if name.endswith(".parquet"):
+            open(os.path.join(path, name), "wb").write(b"not parquet")
+    stores.refresh_catalog(v, t.value_labels, root)
+    after = stores.readable_waves(spark, f"{root}/value_labels")
+    assert {w for w in after if after[w] != labels[w]} == {1996} and after[1996][1] == labels[1996][1]
+
+
+def test_damaged_manifest_is_not_an_empty_store(spark, scratch):
+    assert stores.current_manifest(spark, scratch) is None
+    os.makedirs(os.path.join(scratch, stores.MANIFEST))
+    open(os.path.join(scratch, stores.MANIFEST, "part-0.parquet"), "wb").write(b"not parquet")
+    with pytest.raises(Exception):
+        stores.current_manifest(spark, scratch)
 
 
 def test_region_summary_job_on_smallest_tables(spark):

@@ -2,9 +2,10 @@
 
 import contextlib
 import io
+import re
 
 from oleaje import jobs
-from oleaje.plans import waves
+from oleaje.plans import stores, waves
 from oleaje.tables import Tables
 
 
@@ -37,6 +38,25 @@ def test_grouped_work_aggregates_before_shuffling(spark, sf001):
     assert "partial_max" in member_plan
 
 
+def test_one_archive_or_batch_spreads_over_tasks(spark, sf001):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job, key in ((jobs.best_member, "payload_id"), (jobs.best_member_stata, "payload_id"), (jobs.batch_report, "batch_id")):
+            plan = re.sub(r"#\d+L?", "", _plan(job(spark, sf001)))
+            joins = [x for x in plan.splitlines() if "SortMergeJoin" in x]
+            assert any(f"[{key}, _part], [{key}, _part]" in x for x in joins), plan
+            # The final grouping shuffles rows that were combined in the tasks of the join.
+            assert plan.index(f"hashpartitioning({key}, 8)") < plan.index("_part]"), plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_stored_wave_is_written_from_one_filtered_scan(spark, sf001):
+    plan = _plan(stores.wave_table(Tables(spark, sf001).survey_records, 2006, []))
+    assert plan.count("FileScan") == 1 and "EqualTo(wave,2006)" in plan and "InMemory" not in plan.replace("InMemoryFileIndex", "")
+
+
 def test_scoring_is_one_expression_not_a_join(spark, sf001):
     plan = _plan(jobs.score_candidates(spark, sf001))
     assert "Join" not in plan and "Exchange" not in plan
