@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oleaje.functions.encoding import transcode_legacy as transcode_expr
 from oleaje.functions.urls import absolutize_url as absolutize_url_expr
 from oleaje.functions.urls import classify_url as classify_url_expr
-from oleaje.operators import archives, catalog, links, probes, ranking, reports, scoring, storage
+from oleaje.operators import archives, catalog, estimates, links, probes, ranking, recoding, reports, scoring, storage
 from oleaje.plans import sources, stores, summary, waves
 from oleaje.plans.pages import wave_pages as wave_pages_op
 from oleaje.profile import SurveyProfile
@@ -154,6 +154,15 @@ def stack_schema(spark: SparkSession, root: str) -> DataFrame:
     return catalog.stack_schema(_t(spark, root).survey_variables)
 
 
+def codebook_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return recoding.codebook_changes(t.survey_variables, t.value_labels)
+
+
+def estimate_means(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.estimate_means(_t(spark, root).survey_records)
+
+
 def fold_text(spark: SparkSession, root: str) -> DataFrame:
     return catalog.folded_labels(_t(spark, root).survey_variables)
 
