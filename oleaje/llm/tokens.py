@@ -32,15 +32,17 @@ class Tokenizer(dict):
 
     No token spans a space between two words, so texts are encoded word by word
     and the ids of recent words (each with the space before it) are remembered.
-    Strings of special tokens are ordinary text.
+    The file's added tokens are found first, wherever they stand in a text, and
+    the parts between them are encoded on their own.
     """
 
     def __init__(self, path: str):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             content = json.load(f)
-        letters, special = byte_letters(), {t["content"] for t in content.get("added_tokens", ())}
-        ranks = {bytes(letters[c] for c in t): k for t, k in content["model"]["vocab"].items() if t not in special}
+        letters, self._added = byte_letters(), {t["content"]: array("I", [t["id"]]).tobytes() for t in content.get("added_tokens", ())}
+        self._split = re.compile("|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)")
+        ranks = {bytes(letters[c] for c in t): k for t, k in content["model"]["vocab"].items() if t not in self._added}
         self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
@@ -52,6 +54,13 @@ class Tokenizer(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        out, at = [], 0
+        for found in self._split.finditer(text):
+            out += [self._encode_part(text[at:found.start()]), self._added[found[0]]]
+            at = found.end()
+        return b"".join(out) + self._encode_part(text[at:])
+
+    def _encode_part(self, text: str) -> bytes:
         words = LONE_SPACE.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         return array("I", self._encode(words[0])).tobytes() + b"".join(map(self.__getitem__, words[1:]))
 
