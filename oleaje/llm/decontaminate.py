@@ -2,11 +2,12 @@
 
 A window is ``WINDOW_WORDS`` consecutive words of a benchmark item; an item of
 fewer words is one window by itself. A document word inside any occurrence of a
-window is hit. Everything runs as built-in Spark expressions inside each
-document's row, so no text is shuffled and a long or frequent passage never
-gathers rows in one task.
+window is hit. Everything runs as built-in Spark expressions. Up to ``MAX_WINDOWS``
+windows are looked up inside each document's row, so no text is shuffled and a
+long or frequent passage never gathers rows in one task; those of a larger
+benchmark meet the hashes of the documents' windows in a join.
 
-The windows' hashes and texts travel to the executors inside the plan. A
+In the first case, the windows' hashes and texts travel to the executors inside the plan. A
 window of ``m`` words contains, at whatever word it starts, one of the document's
 evenly spaced shorter grams, so one hash lookup per few words clears most
 documents; only the others have each of their windows looked up and compared
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 WINDOW_WORDS = 13
 SEPARATORS = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"  # everything in ASCII but digits and lower-case letters
-MAX_WINDOWS = 2_000_000
+MAX_WINDOWS = 100_000  # what a plan carries; larger benchmarks are joined
 
 
 def _words(text: str) -> str:
@@ -46,23 +47,36 @@ def _gram(m: int) -> tuple[int, int]:
     return length, m - length + 1
 
 
+class TooManyWindows(ValueError):
+    """A benchmark has more windows than a plan can carry."""
+
+
+def _benchmark_items(benchmark: DataFrame, id: str, text: str, size: int) -> DataFrame:
+    """``item``, its words ``w`` (A-Z folded) and ``l`` (all letters lower-cased), and the length ``m`` of its windows."""
+    return (benchmark.select(F.coalesce(F.col(id).cast("string"), F.lit("")).alias("item"),
+                             F.expr(_words(_folded(f"`{text}`"))).alias("w"),
+                             F.expr(_words(f"lower(`{text}`)")).alias("l"))
+            .filter("size(w) > 0").withColumn("m", F.least(F.size("w"), F.lit(size))))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """``m``, ``window`` and ``item``, once for each place of a window."""
+    return items.select("m", "item", F.expr("explode(transform(sequence(1, size(w) - m + 1), i -> array_join(slice(w, i, m), ' ')))").alias("window"))
+
+
 class BenchmarkWindows:
     """The windows of a benchmark as SQL text: gram hashes by window length, and a hash table of windows.
 
     The driver holds every window, so benchmarks are limited to ``MAX_WINDOWS``
-    of them; a larger one raises ``ValueError`` and can be checked in parts.
+    of them; a larger one raises ``TooManyWindows``. :func:`with_contamination` takes any size.
     """
 
     def __init__(self, benchmark: DataFrame, id: str = "item_id", text: str = "text", size: int = WINDOW_WORDS):
-        items = (benchmark.select(F.coalesce(F.col(id).cast("string"), F.lit("")).alias("item"),
-                                  F.expr(_words(_folded(f"`{text}`"))).alias("w"),
-                                  F.expr(_words(f"lower(`{text}`)")).alias("l"))
-                 .filter("size(w) > 0").withColumn("m", F.least(F.size("w"), F.lit(size))))
-        windows = (items.select("m", "item", F.expr("explode(transform(sequence(1, size(w) - m + 1), i -> array_join(slice(w, i, m), ' ')))").alias("window"))
-                   .groupBy("m", "window").agg(F.sort_array(F.collect_set("item")).alias("items"))
+        items = _benchmark_items(benchmark, id, text, size)
+        windows = (_item_windows(items).groupBy("m", "window").agg(F.sort_array(F.collect_set("item")).alias("items"))
                    .withColumn("h", F.xxhash64("window")).limit(MAX_WINDOWS + 1).collect())
         if len(windows) > MAX_WINDOWS:
-            raise ValueError(f"the benchmark has over {MAX_WINDOWS} windows; check documents against it in parts")
+            raise TooManyWindows(f"the benchmark has over {MAX_WINDOWS} windows")
         self.lengths = sorted({r.m for r in windows})
         self.grams = {}
         for m in self.lengths:
@@ -120,10 +134,42 @@ def is_contaminated(result: Column | str) -> Column:
     return (result["n_hit"] > 0) & (20 * result["n_hit"].cast("long") >= result["n_words"])
 
 
+def with_contamination(docs: DataFrame, benchmark: DataFrame, name: str = "contamination", text: str = "text") -> DataFrame:
+    """Add the struct that :func:`contamination` describes as column ``name``, for a benchmark of any size."""
+    try:
+        return docs.withColumn(name, contamination(text, BenchmarkWindows(benchmark)))
+    except TooManyWindows:
+        return _contamination_by_join(docs, benchmark, name, text)
+
+
+def _contamination_by_join(docs: DataFrame, benchmark: DataFrame, name: str, text: str) -> DataFrame:
+    """Look windows up by two independent 64-bit hashes, and add up the hits per distinct text."""
+    hashes = "xxhash64({0}) AS h1", "xxhash64('second', {0}) AS h2"
+    items = _benchmark_items(benchmark, "item_id", "text", WINDOW_WORDS)
+    windows = (_item_windows(items).selectExpr("m", *(h.format("window") for h in hashes), "item")
+               .groupBy("m", "h1", "h2").agg(F.collect_set("item").alias("items")))
+    lengths = sorted(r.m for r in items.select("m").distinct().collect())
+    key = F.sha2(F.col(text), 256)
+    places = ", ".join(f"if(size(w) < {m}, array(), transform(sequence(1, greatest(size(w) - {m - 1}, 1)), i -> struct(i AS at, {m} AS m)))" for m in lengths)
+    asked = (docs.select(key.alias("key"), F.expr(_words(_folded(f"`{text}`"))).alias("w"))
+             .select("key", F.expr(f"""inline(transform(concat({places}), p -> {_let("array_join(slice(w, p.at, p.m), ' ')", 't',
+                                   f"struct(p.at AS at, p.m AS m, {', '.join(h.format('t') for h in hashes)})")}))""")))
+    covered = "size(array_distinct(flatten(transform(places, x -> sequence(x.at, x.at + x.m - 1)))))"
+    hits = (asked.join(windows, ["m", "h1", "h2"]).groupBy("key")
+            .agg(F.collect_set(F.struct("at", "m")).alias("places"), F.collect_set("items").alias("items"))
+            .select(F.col("key").alias(f"{name}_key"), F.expr(covered).alias(f"{name}_hit"),
+                    F.expr("array_sort(array_distinct(flatten(items)))").alias(f"{name}_items")))
+    found = F.struct(F.col(f"{name}_n").alias("n_words"), F.coalesce(f"{name}_hit", F.lit(0)).alias("n_hit"),
+                     F.coalesce(f"{name}_items", F.expr("cast(array() AS array<string>)")).alias("items"))
+    counted = docs.withColumns({f"{name}_key": key, f"{name}_n": F.expr(f"size({_words(f"lower(coalesce(`{text}`, ''))")})")})
+    return counted.join(hits, f"{name}_key", "left").select(*[F.col(f"`{c}`") for c in docs.columns], found.alias(name))
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Drop the documents in which benchmark passages make up a twentieth of the words or more.
 
     The others keep all their columns. Repeated rows are judged alike; null and
     empty texts stay; an empty benchmark drops nothing.
     """
-    return docs.filter(~is_contaminated(contamination(text, BenchmarkWindows(benchmark))))
+    name = max(docs.columns, key=len) + "_hits"  # longer than any column, so it replaces none
+    return with_contamination(docs, benchmark, name, text).filter(~is_contaminated(name)).drop(name)

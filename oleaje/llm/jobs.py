@@ -24,8 +24,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in how many of its items."""
-    windows = decontaminate.BenchmarkWindows(read_table(spark, root, "benchmark"))
-    found = read_table(spark, root, "documents").select("doc_id", decontaminate.contamination("text", windows).alias("c"))
+    found = decontaminate.with_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), "c")
     return found.select(
         "doc_id", F.col("c.n_words").cast("long").alias("n_words"), F.col("c.n_hit").cast("long").alias("n_hit"),
         F.size("c.items").cast("long").alias("n_items"), F.sha2(F.array_join("c.items", ","), 256).alias("items_sha256"),
