@@ -170,14 +170,17 @@ def _log_sum(values: list[float]) -> float:
     return top if top == float("-inf") else top + log(sum(exp(v - top) for v in values))
 
 
-def train_spans(docs: DataFrame, text: str = "text", texts: int = SAMPLE_TEXTS) -> SpanField:
+def train_spans(docs: DataFrame, text: str = "text", texts: int = SAMPLE_TEXTS, id: str = "doc_id") -> SpanField:
     """Fit the field on at most ``texts`` documents that hold digits, labelled by the patterns.
 
+    The documents are chosen by a hash of id and text, so they come from the whole table.
     Stretches with the same outline teach much the same, so a few of each are used.
     Without such documents the field adds no spans.
     """
-    rows = (docs.filter(F.col(text).rlike(r"[0-9]{2}|@") & (F.octet_length(text) <= SAMPLE_MAX_BYTES))
-            .select(F.col(text).alias("t")).limit(texts).collect())
+    fit = (docs.filter(F.col(text).rlike(r"[0-9]{2}|@") & (F.octet_length(text) <= SAMPLE_MAX_BYTES))
+           .select(F.xxhash64(id, text).alias("h"), F.col(text).alias("t")))
+    chosen = [r.h for r in fit.select("h").distinct().orderBy("h").limit(texts).collect()]
+    rows = fit.filter(F.col("h").isin(chosen)).distinct().collect()
     return SpanField().fit(labelled_stretches(sorted(r.t for r in rows)))
 
 
