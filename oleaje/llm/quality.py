@@ -47,7 +47,7 @@ class ByteConvNet:
 
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.table = rng.normal(0, 0.3, (PAD + 1, 1, FILTERS)).repeat(TAPS, 1).astype(np.float32)
+        self.table = rng.normal(0, 0.3, (PAD + 1, TAPS, FILTERS)).astype(np.float32)
         self.table[PAD] = 0
         self.out = np.where(np.arange(FILTERS) % 2, 1.0, -1.0).astype(np.float32)
         self.bias = np.zeros(1, np.float32)
@@ -109,9 +109,7 @@ class ByteConvNet:
                 grads = [np.zeros_like(self.table), pooled.T @ error, error.sum(keepdims=True)]
                 seen = codes[(peak * BLOCK)[..., None] + np.arange(WINDOW)]  # text, filter, byte of the window
                 share = (error[:, None] * self.out / WINDOW)[..., None]
-                # Taps share what they learn: what marks a window may stand anywhere in it.
-                np.add.at(grads[0], (seen, 0, np.arange(FILTERS)[None, :, None]), np.broadcast_to(share, seen.shape))
-                grads[0][:] = grads[0][:, :1]
+                np.add.at(grads[0], (seen, np.arange(WINDOW) // BLOCK, np.arange(FILTERS)[None, :, None]), np.broadcast_to(share, seen.shape))
                 grads[0][PAD] = 0
                 step += 1
                 for p, g, m, v in zip(params, grads, first, second):
