@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oleaje.llm import chat, decontaminate, exact_dedup, language_model, packing, personal_data, quality, simhash, top_k, toxicity
+from oleaje.llm import (chat, decontaminate, exact_dedup, fingerprints, language_model, packing, personal_data, phrases, quality, simhash,
+                        top_k, toxicity, vector_codes)
 from oleaje.llm.samples import held_out
 from oleaje.tables import read_table
 from oleaje.workspace import cut_lineage
@@ -87,3 +88,24 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once passages of 50 bytes found in earlier documents are removed."""
     left = exact_dedup.remove_repeated_passages(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A 16-byte code for every embedding, with its error."""
+    return vector_codes.compressed_vectors(read_table(spark, root, "embeddings"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's fingerprint and of the one it has after an edit, with their likeness."""
+    found = fingerprints.fingerprints_under_edit(read_table(spark, root, "documents"))
+    digest = lambda c: F.sha2(F.array_join(c, ","), 256)
+    return found.select(
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        digest("fingerprint").alias("fingerprint"), digest("edited_fingerprint").alias("edited_fingerprint"),
+        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
