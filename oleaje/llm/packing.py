@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oleaje.llm.columns import arrow_column
@@ -162,6 +162,11 @@ def pieces(texts: pa.Array, length: int, path: str | None, with_ids: bool) -> pa
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(list(columns.values()), list(columns)))
 
 
+def pieces_before(total: int, piece: Column) -> Column:
+    """Room for a full piece of each of ``total`` documents, times the number of a piece; may pass 32 bits."""
+    return F.lit(total).cast("long") * piece
+
+
 def pack_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = SEQUENCE_TOKENS,
                    tokenizer_path: str | None = None, with_ids: bool = False) -> DataFrame:
     """Tokenise documents, each closed by an end token, and place every piece in a sequence.
@@ -205,6 +210,6 @@ def pack_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     full = F.col("p.length") == length
     return (numbered.select("*", F.posexplode("pieces").alias("piece", "p"))
             .select(F.col("id").alias(id), "piece", "p.start", "p.length", F.col("p.crc").alias("ids_crc32"),
-                    F.when(full, sequences + document + F.lit(total) * F.col("piece")).otherwise(F.col("place.sequence")).alias("sequence_id"),
+                    F.when(full, sequences + document + pieces_before(total, F.col("piece"))).otherwise(F.col("place.sequence")).alias("sequence_id"),
                     F.when(full, F.lit(0)).otherwise(F.col("place.offset")).cast("long").alias("offset"),
                     *(["p.ids"] if with_ids else [])))
