@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from oleaje.functions.encoding import transcode_legacy as transcode_expr
 from oleaje.functions.urls import absolutize_url as absolutize_url_expr
 from oleaje.functions.urls import classify_url as classify_url_expr
-from oleaje.operators import archives, catalog, estimates, links, probes, ranking, recoding, reports, scoring, storage
-from oleaje.plans import sources, stores, summary, waves
+from oleaje.operators import archives, catalog, estimates, households, links, probes, ranking, recoding, reports, scoring, storage
+from oleaje.plans import persons, sources, stores, summary, waves
 from oleaje.plans.pages import wave_pages as wave_pages_op
 from oleaje.profile import SurveyProfile
 from oleaje.sources import dta
@@ -230,3 +230,22 @@ def write_dta(spark: SparkSession, root: str) -> DataFrame:
     folder = fresh_dir(spark, "export")
     dta.write_dta(exported, folder, mode="overwrite")
     return dta.read_dta(spark, folder)
+
+
+def apply_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The current row of every person, from deliveries merged into a new store in three runs."""
+    return persons.merge_in_runs(_t(spark, root).survey_records, fresh_dir(spark, "person-store"))
+
+
+HOUSEHOLD_COLUMNS = ("wave", "folio", "person_no", "income", "weight")
+
+
+def recode_persons(spark: SparkSession, root: str) -> DataFrame:
+    """Current persons with labels instead of codes and their household's income, written by wave."""
+    t = _t(spark, root)
+    current = persons.current_persons(t.survey_records, (*HOUSEHOLD_COLUMNS, *households.LABEL_SETS, "age"))
+    return households.recode_persons(current, t.value_labels).persons
+
+
+def income_quintiles(spark: SparkSession, root: str) -> DataFrame:
+    return households.income_quintiles(persons.current_persons(_t(spark, root).survey_records, HOUSEHOLD_COLUMNS))
