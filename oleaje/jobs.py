@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from oleaje.functions.encoding import transcode_legacy as transcode_expr
 from oleaje.functions.urls import absolutize_url as absolutize_url_expr
 from oleaje.functions.urls import classify_url as classify_url_expr
-from oleaje.operators import archives, catalog, estimates, households, links, probes, ranking, recoding, reports, scoring, storage
+from oleaje.operators import archives, catalog, crosswalk, editions, estimates, households, links, probes, ranking, recoding, reports, scoring, storage
 from oleaje.plans import persons, sources, stores, summary, waves
 from oleaje.plans.pages import wave_pages as wave_pages_op
 from oleaje.profile import SurveyProfile
@@ -249,3 +249,23 @@ def recode_persons(spark: SparkSession, root: str) -> DataFrame:
 
 def income_quintiles(spark: SparkSession, root: str) -> DataFrame:
     return households.income_quintiles(persons.current_persons(_t(spark, root).survey_records, HOUSEHOLD_COLUMNS))
+
+
+def poverty_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return households.poverty_rates(persons.current_persons(t.survey_records, (*HOUSEHOLD_COLUMNS, "comuna")), t.value_labels)
+
+
+def codebook_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    current = persons.current_persons(t.survey_records, ("wave", "folio", "person_no", "weight", *households.LABEL_SETS))
+    return households.codebook_frequencies(current, t.value_labels)
+
+
+def stale_waves(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return editions.stale_waves(editions.main_downloads(t.publication_pages, t.payloads, t.scoring_rules, PROFILE), t.load_events)
+
+
+def variable_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    return crosswalk.variable_crosswalk(_t(spark, root).survey_variables)
