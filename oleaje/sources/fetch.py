@@ -53,6 +53,13 @@ def _open(url: str, timeout: float):
     raise ValueError(f"unsupported scheme: {url[:20]}")
 
 
+def _complete(src, size: int) -> None:
+    """Raise if the server announced more bytes than came."""
+    announced = getattr(src, "headers", {}).get("Content-Length")
+    if announced is not None and int(announced) != size:
+        raise FetchError(f"{size} of {announced} bytes arrived")
+
+
 def fetch_one(url: str, dest: str | None, retries: int, timeout: float):
     """``(ok, length, md5, error, path, content)`` for one URL."""
     last = None
@@ -64,19 +71,25 @@ def fetch_one(url: str, dest: str | None, retries: int, timeout: float):
                     name = hashlib.sha1(url.encode("utf-8")).hexdigest()
                     final = os.path.join(dest, name)
                     tmp = f"{final}.{uuid.uuid4().hex}.part"
-                    with open(tmp, "wb") as out:
-                        while chunk := src.read(CHUNK):
-                            digest.update(chunk)
-                            size += len(chunk)
-                            out.write(chunk)
-                    os.replace(tmp, final)
+                    try:
+                        with open(tmp, "wb") as out:
+                            while chunk := src.read(CHUNK):
+                                digest.update(chunk)
+                                size += len(chunk)
+                                out.write(chunk)
+                        _complete(src, size)
+                        os.replace(tmp, final)
+                    except BaseException:
+                        os.remove(tmp)
+                        raise
                     return True, size, digest.hexdigest(), None, final, None
                 while chunk := src.read(CHUNK):
                     digest.update(chunk)
                     size += len(chunk)
                     chunks.append(chunk)
+                _complete(src, size)
             return True, size, digest.hexdigest(), None, None, b"".join(chunks)
-        except (FetchError, http.client.IncompleteRead) as e:
+        except (FetchError, http.client.IncompleteRead, ConnectionError, TimeoutError) as e:
             last = str(e)
             time.sleep(min(1.0, 0.1 * (attempt + 1)))
         except (OSError, ValueError, http.client.HTTPException) as e:

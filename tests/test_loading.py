@@ -100,6 +100,10 @@ def test_single_batch_matches_bulk_run(spark, sf001, scratch):
     assert sorted(tuple(r) for r in rows) == sorted(tuple(r) for r in bulk.collect())
 
 
+def labels_of(variables) -> set:
+    return {r.wave for r in variables.select("wave").distinct().collect()}
+
+
 def test_refresh_catalog_adds_only_missing_waves(spark, sf001, scratch):
     t = Tables(spark, sf001)
     root = os.path.join(scratch, "catalog")
@@ -120,6 +124,16 @@ def test_refresh_catalog_adds_only_missing_waves(spark, sf001, scratch):
     assert 1994 not in stores.readable_waves(spark, f"{root}/variables")
     rebuilt = stores.refresh_catalog(v, t.value_labels, root)
     assert rows_of_spark(rebuilt) == rows_of_spark(want)
+    # So does one with a changed byte that leaves its length and footer as they were.
+    path = stores.readable_waves(spark, f"{root}/variables")[1996][0]
+    for name in os.listdir(path):
+        if name.endswith(".parquet"):
+            data = bytearray(open(os.path.join(path, name), "rb").read())
+            data[20] ^= 255
+            open(os.path.join(path, name), "wb").write(data)
+            os.remove(os.path.join(path, f".{name}.crc"))
+    assert set(stores.readable_waves(spark, f"{root}/variables")) == {w for w in labels_of(v) if w != 1996}
+    assert rows_of_spark(stores.refresh_catalog(v, t.value_labels, root)) == rows_of_spark(want)
     # So does a wave whose value labels are damaged.
     labels = stores.readable_waves(spark, f"{root}/value_labels")
     path = labels[1996][0]

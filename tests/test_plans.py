@@ -52,9 +52,19 @@ def test_one_archive_or_batch_spreads_over_tasks(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
 
 
-def test_stored_wave_is_written_from_one_filtered_scan(spark, sf001):
-    plan = _plan(stores.wave_table(Tables(spark, sf001).survey_records, 2006, []))
-    assert plan.count("FileScan") == 1 and "EqualTo(wave,2006)" in plan and "InMemory" not in plan.replace("InMemoryFileIndex", "")
+def test_waves_are_stored_from_one_scan_however_many_they_are(spark, sf001, scratch):
+    class Counted(Tables):
+        scans = 0
+
+        @property
+        def survey_records(self):
+            Counted.scans += 1
+            return self.table("survey_records")
+
+    stored = stores.store_waves(Counted(spark, sf001), [1990, 2006, 2017], scratch)
+    assert len(stored) == 3 and Counted.scans == 1
+    plan = _plan(stores.standardised_by_wave(Tables(spark, sf001).survey_records, [1990, 2006], f"{scratch}/people"))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_scoring_is_one_expression_not_a_join(spark, sf001):
