@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from oleaje.functions.encoding import transcode_legacy as transcode_expr
 from oleaje.functions.urls import absolutize_url as absolutize_url_expr
 from oleaje.functions.urls import classify_url as classify_url_expr
-from oleaje.operators import archives, catalog, crosswalk, editions, estimates, households, links, probes, ranking, recoding, reports, scoring, storage
-from oleaje.plans import persons, sources, stores, summary, waves
+from oleaje.operators import archives, catalog, crosswalk, editions, estimates, households, links, probes, publications, ranking, recoding, reports, revisions, scoring, storage
+from oleaje.plans import calibration, persons, sources, stores, summary, waves
 from oleaje.plans.pages import wave_pages as wave_pages_op
 from oleaje.profile import SurveyProfile
 from oleaje.sources import dta
@@ -269,3 +269,17 @@ def stale_waves(spark: SparkSession, root: str) -> DataFrame:
 
 def variable_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return crosswalk.variable_crosswalk(_t(spark, root).survey_variables)
+
+
+def published_files(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return publications.published_files(t.publication_pages, t.payloads, PROFILE)
+
+
+def estimate_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.estimate_revisions(_t(spark, root).survey_records)
+
+
+def calibrate_weights(spark: SparkSession, root: str) -> DataFrame:
+    current = persons.current_persons(_t(spark, root).survey_records, (*HOUSEHOLD_COLUMNS, "region", "sex", "age"))
+    return calibration.calibrate_weights(current).persons
