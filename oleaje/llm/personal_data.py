@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import lru_cache
+from itertools import accumulate
 from math import exp, log
 from random import Random
 
@@ -35,6 +36,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 MAX_ATOMS = 20
+REMEMBERED = 200_000
 SAMPLE_TEXTS = 400
 SAMPLE_MAX_BYTES = 20_000
 ATOM = re.compile(r"[0-9]+|[A-Za-z]+|[^A-Za-z0-9]")
@@ -86,45 +88,71 @@ def stretches(text: str) -> list[tuple[int, int]]:
 
 
 @lru_cache(1 << 16)
-def features(span: str, before: str, after: str) -> tuple[str, ...]:
-    """What the field knows of a span: its outline, its size, its edges and the checks it passes."""
-    digits = NOT_DIGIT.sub("", span)
-    outline = re.sub(r"[0-9]+", "9", re.sub(r"[A-Za-z]+", "a", span))
-    side = lambda c: "9" if c.isdigit() else "a" if c.isalpha() else " " if not c or c.isspace() else "."
-    out = ["any", f"outline {outline[:16]}", f"digits {min(len(digits), 20)}", f"edges {side(before)}{side(span[0])}{side(span[-1])}{side(after)}",
-           f"kind of text {'@' in span}{'+' in span[:1]}{' ' in span}{any(c.isalpha() for c in span)}"]
-    if IP.fullmatch(span):
-        out.append(f"octets {is_ip(span)}")
-    if 14 <= len(digits) <= 19:
-        out.append(f"check digit {luhn(digits)}")
+def features(outline: str, digits: int, edges: str, holds: tuple[bool, ...], octets: bool | None, check: bool | None) -> tuple[str, ...]:
+    """What the field knows of a span: its outline, its size, its edges, what it holds and the checks it passes."""
+    out = ["any", f"outline {outline}", f"digits {digits}", f"edges {edges}", f"kind of text {holds}"]
+    if octets is not None:
+        out.append(f"octets {octets}")
+    if check is not None:
+        out.append(f"check digit {check}")
     return tuple(out)
 
 
+def _side(c: str) -> str:
+    return "9" if c.isdigit() else "a" if c.isalpha() else " " if c.isspace() else "."
+
+
+def candidate_spans(text: str, outlines: frozenset[str] | None = None) -> tuple[list[int], list[list[tuple[int, tuple]]]]:
+    """Atom boundaries, and for each atom the spans that end after it: their first atom and the arguments of :func:`features`.
+
+    An atom is one character of the outline (``9``, ``a`` or itself), so a span is
+    described by slices and running sums, without reading its text again. With
+    ``outlines``, all others count as one: they have no weight.
+    """
+    atoms = ATOM.findall(text)
+    cuts, digits = [0, *accumulate(map(len, atoms))], [0, *accumulate(len(a) if "0" <= a[0] <= "9" else 0 for a in atoms)]
+    outline = "".join("9" if "0" <= a[0] <= "9" else "a" if a[0].isascii() and a[0].isalpha() else a for a in atoms)
+    sides = " " + "".join(_side(a[0]) for a in atoms) + " "
+    ending = []
+    for j in range(1, len(cuts)):
+        spans = []
+        for i in range(max(0, j - MAX_ATOMS), j if sides[j] != " " else 0):
+            if cuts[j] - cuts[i] >= 7 and sides[i + 1] != " ":
+                shape, n = outline[i:j], digits[j] - digits[i]
+                start = shape[:16]
+                spans.append((i, (start if outlines is None or start in outlines else "", n if n < 20 else 20, sides[i] + sides[i + 1] + sides[j] + sides[j + 1],
+                                  ("@" in shape, shape[0] == "+", " " in shape, "a" in sides[i + 1:j + 1]),
+                                  is_ip(text[cuts[i]:cuts[j]]) if shape == "9.9.9.9" else None,
+                                  luhn(NOT_DIGIT.sub("", text[cuts[i]:cuts[j]])) if 14 <= n <= 19 else None)))
+        ending.append(spans)
+    return cuts, ending
+
+
 class SpanField:
     """A semi-Markov conditional random field; atoms outside every span score 0."""
 
     def __init__(self):
         self.weights: dict[tuple[int, str], float] = {}
-
-    def _candidates(self, text: str):
-        """Atom boundaries, and for each atom the scored spans that end after it."""
-        cuts = [0, *(m.end() for m in ATOM.finditer(text))]
-        get = self.weights.get
-        for j in range(1, len(cuts)):
-            spans = []
-            for i in range(max(0, j - MAX_ATOMS), j):
-                span = text[cuts[i]:cuts[j]]
-                if len(span) >= 7 and not (span[0].isspace() or span[-1].isspace()):
-                    f = features(span, text[cuts[i] - 1] if cuts[i] else "", text[cuts[j]:cuts[j] + 1])
-                    spans += [(i, kind, sum(get((kind, x), 0.0) for x in f), f) for kind in range(len(KINDS))]
-            yield j, cuts, spans
+        self.outlines: frozenset[str] = frozenset()
+        self.known: dict[tuple, tuple[float, int]] = {}
+
+    def _scored(self, described: tuple) -> tuple[float, int]:
+        """The best kind's score for a span so described, and that kind."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        get, f = self.weights.get, features(*described)
+        score, kind = max((sum(get((kind, x), 0.0) for x in f), -kind) for kind in range(len(KINDS)))
+        self.known[described] = score, -kind
+        return score, -kind
 
     def best(self, text: str) -> list[tuple[int, int, int]]:
         """The highest-scoring choice of spans ``(start, kind, end)``."""
-        top, back, cuts = [0.0], [None], [0]
-        for j, cuts, spans in self._candidates(text):
-            score, choice = top[j - 1], None
-            for i, kind, s, _ in spans:
+        top, back = [0.0], [None]
+        cuts, ending = candidate_spans(text, self.outlines)
+        for spans in ending:
+            score, choice = top[-1], None
+            for i, described in spans:
+                s, kind = self.known.get(described) or self._scored(described)
                 if top[i] + s > score:
                     score, choice = top[i] + s, (i, kind)
             top.append(score)
@@ -144,24 +172,26 @@ class SpanField:
         shuffle = Random(5)
         for epoch in range(epochs):
             for text, truth in shuffle.sample(examples, len(examples)):
-                table = list(self._candidates(text))
-                if not table:
-                    continue
-                n, cuts, truth = len(table), table[0][1], set(truth)
+                cuts, ending = candidate_spans(text)
+                n, truth, get = len(ending), set(truth), self.weights.get
+                table = [(j, [(i, kind, sum(get((kind, x), 0.0) for x in f), f) for i, described in spans for f in [features(*described)] for kind in range(len(KINDS))])
+                         for j, spans in enumerate(ending, 1)]
                 ahead = [0.0] * (n + 1)
-                for j, _, spans in table:
+                for j, spans in table:
                     ahead[j] = _log_sum([ahead[j - 1], *(ahead[i] + s for i, _, s, _ in spans)])
                 behind = [float("-inf")] * n + [0.0]
-                for j, _, spans in reversed(table):
+                for j, spans in reversed(table):
                     behind[j - 1] = _log_sum([behind[j - 1], behind[j]])
                     for i, _, s, _ in spans:
                         behind[i] = _log_sum([behind[i], behind[j] + s])
-                for j, _, spans in table:
+                for j, spans in table:
                     for i, kind, s, f in spans:
                         step = ((cuts[i], kind, cuts[j]) in truth) - exp(min(0.0, ahead[i] + s + behind[j] - ahead[n]))
                         if abs(step) > 1e-3:
                             for x in f:
                                 self.weights[kind, x] = self.weights.get((kind, x), 0.0) + rate * step / (1 + epoch / 2)
+        self.outlines = frozenset(x.removeprefix("outline ") for _, x in self.weights if x.startswith("outline "))
+        self.known.clear()
         return self
 
 
@@ -204,11 +234,15 @@ def labelled_stretches(texts: list[str], per_outline: int = 12, most: int = 400)
 def all_spans(text: str, field: SpanField) -> list[tuple[int, int, int, bool]]:
     """Spans ``(start, kind, end, pattern)`` of a text: those of the patterns, and those that the field adds beside them."""
     base = pattern_spans(text)
-    found = [(*s, True) for s in base]
+    found, near, k = [(*s, True) for s in base], [], 0
     for a, b in stretches(text):
-        near = [s for s in base if s[0] < b and s[2] > a]
-        found += [(a + s, kind, a + e, False) for s, kind, e in field.best(text[a:b])
-                  if not any(a + s < y and a + e > x for x, _, y in near)]
+        for s, kind, e in field.best(text[a:b]):
+            while k < len(base) and base[k][0] < a + e:
+                near.append(base[k])
+                k += 1
+            near = [x for x in near if x[2] > a + s]
+            if not near:
+                found.append((a + s, kind, a + e, False))
     return sorted(found)
 
 
