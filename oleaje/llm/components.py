@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest one, then its smaller neighbours likewise, which turns each
     component into a star in a number of rounds that grows with the logarithm
     of its size. Neighbours are never gathered in lists: each step is a grouped
-    minimum joined back, so a node with very many links is no burden to one task.
+    minimum joined back. A node with very many links makes one side of that join
+    uneven, which adaptive query execution (on by default) splits over several tasks.
     """
     links = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .filter("a <> b").distinct())
