@@ -35,6 +35,28 @@ def test_stream_report_equals_batch_report(spark, sf001, scratch):
     assert [r.state for r in now.collect()] == ["failed"]
 
 
+def test_report_table_holds_each_request_once(spark, scratch):
+    source, table = os.path.join(scratch, "src"), os.path.join(scratch, "table")
+    events = "id AS event_id, id % 40 AS batch_id, 1 AS request_pos, 2017 AS wave, 'store' AS stage, 'ok' AS state, " \
+             "string(null) AS error, id AS n_rows, 3 AS n_cols, timestamp_ntz'2020-01-01 00:00:00' AS event_ts"
+    spark.range(0, 400, 1, 8).selectExpr(*events.split(", ")).write.parquet(source)
+    assert ingest.read_report(spark, table).count() == 0
+    ingest.run_report_stream(spark, source, table, os.path.join(scratch, "ckpt"), max_files_per_trigger=1, batches_in_bucket=10)
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(table)
+    assert stored.count() == ingest.read_report(spark, table).count() == 40
+    assert {r.batch_id: r.n_rows for r in ingest.read_report(spark, table).collect()} == {b: 360 + b for b in range(40)}
+
+
+def test_only_buckets_with_changed_requests_are_rewritten(spark, scratch):
+    table = os.path.join(scratch, "table")
+    rows = [(b, 1, 2017, "ok", None, None, 5, 3) for b in (1, 2, 11, None)]
+    first = ingest.merge_report(spark.createDataFrame(rows, ingest.REPORT_SCHEMA), table, 10)
+    again = ingest.merge_report(spark.createDataFrame([(2, 1, 2017, "failed", "read", "cut short", None, None)], ingest.REPORT_SCHEMA), table, 10)
+    assert (len(first), len(again)) == (3, 1)
+    assert ingest.merge_report(spark.createDataFrame([], ingest.REPORT_SCHEMA), table, 10) == []
+    assert {(r.batch_id, r.state) for r in ingest.read_report(spark, table).collect()} == {(1, "ok"), (2, "failed"), (11, "ok"), (None, "ok")}
+
+
 def test_failed_wave_raises_naming_the_stage(spark, sf001):
     t = Tables(spark, sf001)
     manifest = {r.wave: r for r in resolve_wave_sources(t).collect()}
