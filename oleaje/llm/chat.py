@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 SEQUENCE_CHARS = 200_000
+SHARES = 200
 INTERVALS = "array<struct<start: long, end: long>>"
 SEQUENCE = (f"text string, turns array<struct<start: long, end: long, position: long, ancestors: {INTERVALS}>>, "
             f"loss {INTERVALS}, conversations array<struct<path: string, parts: {INTERVALS}>>")
@@ -139,6 +140,21 @@ def read_back(sequences: DataFrame) -> DataFrame:
     return sequences.mapInArrow(read, "path string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 
+def match_conversations(conversations: DataFrame, found: DataFrame) -> DataFrame:
+    """``conversation`` with the columns that ``found`` holds for its ``path``; paths are distinct there.
+
+    Very many conversations may be copies of one. A path with more than one in
+    ``SHARES`` of them is dealt over as many tasks; there are fewer than ``SHARES`` such
+    paths, so the list of them is sent to every task.
+    """
+    rows = conversations.select("conversation", "path")
+    common = F.broadcast(rows.groupBy("path").count().filter(F.col("count") > rows.count() // SHARES).select("path", F.lit(True).alias("common")))
+    dealt = rows.join(common, "path", "left").withColumn("share", F.when(F.col("common"), F.pmod(F.xxhash64("conversation"), F.lit(SHARES)).cast("int")).otherwise(0))
+    shares = F.when(F.col("common"), F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(F.array(F.lit(0)))
+    repeated = found.join(common, "path", "left").withColumn("share", F.explode(shares))
+    return dealt.drop("common").join(repeated.drop("common"), ["path", "share"]).drop("path", "share")
+
+
 def _inside(masks: list[dict], parts: list[tuple[int, int]]) -> Iterator[dict]:
     """The masks that lie within the parts; both are in order."""
     starts = [m["start"] for m in masks]

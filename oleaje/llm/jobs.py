@@ -76,7 +76,7 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of every conversation, read back from the training sequences that it was formatted into."""
     conversations = cut_lineage(chat.formatted_turns(turns))
     found = chat.read_back(chat.prefix_tree_sequences(conversations))
-    return conversations.select(F.col("conversation").alias("conv_id"), "path").join(found, "path").drop("path")
+    return chat.match_conversations(conversations, found).withColumnRenamed("conversation", "conv_id")
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
