@@ -11,6 +11,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -120,6 +121,15 @@ def test_repeated_passages_equal_a_window_table(docs_of):
     assert exact_dedup.remove_repeated_passages(docs_of(texts).limit(0)).count() == 0
 
 
+def test_pieces_of_many_lots_are_packed_together(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BATCH_BYTES", 1 << 12)
+    texts = [prose(k, 300) for k in range(20)]
+    choices = [[exact_dedup._choices(exact_dedup._cut([(k, 0, t.encode())], 50)[0]).tobytes()] for k, t in enumerate(texts)]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(20)), "text": texts, "choices": choices})
+    shards = [s for b in exact_dedup.deal_pieces(iter([batch]), 4) for s in b["shard"].to_pylist()]
+    assert sum(map(len, texts)) > 5 << 12 and sorted(shards) == [0, 1, 2, 3]
+
+
 # ------------------------------------------------------------------ language model
 
 
