@@ -154,6 +154,20 @@ def test_contexts_reach_back_seven_bytes(spark):
     assert right > wrong + 2
 
 
+def test_contexts_reach_across_words(docs_of):
+    texts = [("red sky blue sea" if k % 2 else "old oak tall elm") for k in range(400)]
+    held = [k for k in range(400) if zlib.crc32(str(k).encode()) % 10 == 0]
+    texts[held[0]], texts[held[1]], texts[held[2]] = "red sky blue sea", "red oak blue elm", "sky red sea blue"
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs_of(texts)).collect()}
+    assert score[held[0]] > score[held[1]] + 2 and score[held[0]] > score[held[2]] + 2
+
+
+def test_texts_are_scored_without_training_texts(docs_of):
+    held = next(k for k in range(100) if zlib.crc32(str(k).encode()) % 10 == 0)
+    [row] = language_model.score_texts(docs_of(["ab c"], held)).collect()
+    assert row.held_out and row.score == pytest.approx(-7 * log10(256))
+
+
 def test_states_stay_however_large_the_corpus_is(spark):
     words = [(b"common", 10**9), (b"xq1", 50), (b"zq2", 50)]
     right, wrong = language_model.grow_tree(spark.createDataFrame(words, "word binary, n long")).word_scores([b"xq1", b"xq2"])
