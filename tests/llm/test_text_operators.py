@@ -162,6 +162,14 @@ def test_contexts_reach_across_words(docs_of):
     assert score[held[0]] > score[held[1]] + 2 and score[held[0]] > score[held[2]] + 2
 
 
+def test_a_tree_sent_in_groups_scores_alike(docs_of, monkeypatch):
+    docs = docs_of(ODD + [prose(k) for k in range(20, 60)])
+    whole = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "BYTES_IN_PART", 2000)
+    monkeypatch.setattr(language_model, "SENT_ROWS", 400)
+    assert {r.doc_id: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(whole)
+
+
 def test_texts_are_scored_without_training_texts(docs_of):
     held = next(k for k in range(100) if zlib.crc32(str(k).encode()) % 10 == 0)
     [row] = language_model.score_texts(docs_of(["ab c"], held)).collect()
