@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from oleaje.llm import phrases
@@ -78,3 +80,13 @@ def test_trie_counts_alike_however_small_its_containers(monkeypatch):
     for run in trie.rest():
         take(run)
     assert got == want
+
+
+def test_texts_of_a_batch_are_copied_in_chunks():
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 400, "text": ["a b " * 25_000] * 400})
+    tracemalloc.start()
+    try:
+        assert sum(len(texts) for texts, _ in phrases._chunks(iter([batch]))) == 400
+        assert tracemalloc.get_traced_memory()[1] < 4 * phrases.CHUNK_BYTES < batch.nbytes // 4
+    finally:
+        tracemalloc.stop()
