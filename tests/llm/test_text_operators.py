@@ -170,6 +170,20 @@ def test_a_tree_sent_in_groups_scores_alike(docs_of, monkeypatch):
     assert {r.doc_id: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(whole)
 
 
+def test_each_task_of_the_language_model_holds_one_python_worker(docs_of, monkeypatch):
+    docs, plans = docs_of(ODD), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def planned(self, *args):
+        out = map_in_arrow(self, *args)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(type(docs), "mapInArrow", planned)
+    language_model.score_texts(docs)
+    assert plans and all(stage.count("MapInArrow") < 2 for plan in plans for stage in plan.split("Exchange"))
+
+
 def test_texts_are_scored_without_training_texts(docs_of):
     held = next(k for k in range(100) if zlib.crc32(str(k).encode()) % 10 == 0)
     [row] = language_model.score_texts(docs_of(["ab c"], held)).collect()
